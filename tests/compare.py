@@ -73,3 +73,15 @@ def assert_same(spark_result, duck_result, key=None):
     b.sort(key=kf)
     bad = [(ra, rb) for ra, rb in zip(a, b) if not all(_close(x, y) for x, y in zip(ra, rb))]
     assert not bad, f"{len(bad)} rows differ; first: spark={bad[0][0]} duck={bad[0][1]}"
+
+
+TABLES = ["application_train", "application_test", "sample_submission", "bureau", "bureau_balance",
+          "previous_application", "pos_cash_balance", "installments_payments", "credit_card_balance"]
+
+
+def duck_for(root: str):
+    import duckdb
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con

@@ -7,9 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["application_train", "application_test", "sample_submission", "bureau", "bureau_balance",
-          "previous_application", "pos_cash_balance", "installments_payments", "credit_card_balance"]
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -42,11 +39,3 @@ def sf0001() -> str:
 def odd_dir() -> str:
     return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") \
         if not os.path.isdir(os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
-
-
-def duck_for(root: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

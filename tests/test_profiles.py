@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same, duck_rows, spark_rows
-from conftest import duck_for
+from compare import assert_same, duck_for, duck_rows, spark_rows
 from ledgerlens.plans import profiling, reference_sql
 
 KEYED = {
