@@ -17,6 +17,8 @@ from ledgerlens.operators import split
 from ledgerlens.operators.encode import NAN_TEXT, code_table, text_columns, vocabulary
 from ledgerlens.plans import applicant as app
 from ledgerlens.plans import history as hist
+from ledgerlens.session import fresh_path
+from ledgerlens.sources import ingest
 from ledgerlens.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -262,3 +264,15 @@ def null_day_sentinels(spark: SparkSession, root: str) -> DataFrame:
     """The five day columns of earlier applications with the no-date placeholder nulled."""
     previous = read_table(spark, root, "previous_application")
     return hist.previous_rows(previous).select("SK_ID_PREV", *hist.PREVIOUS_DAY_COLUMNS)
+
+
+# ---------------------------------------------------------------- ingest
+
+def ingest_applicants(spark: SparkSession, root: str) -> DataFrame:
+    """Stacked applicant table as stored in the shared work folder; fails on a repeated id."""
+    return ingest.ingest_applicants_to(spark, root, fresh_path(spark, "tables", "applicants"))
+
+
+def ingest_history_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the six history tables with all rows; report repeats, missing and orphan parent keys."""
+    return ingest.ingest_history_to(spark, root, fresh_path(spark, "tables", "history"))
