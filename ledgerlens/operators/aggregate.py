@@ -9,7 +9,8 @@ A spec maps a column to the statistics wanted for it, e.g.
   no row at all (an absent segment) stays null;
 * ``var`` is the sample variance, null below two values;
 * ``size`` counts every row, missing values included;
-* ``nunique`` counts distinct non-missing values.
+* ``nunique`` counts distinct non-missing values (as the size of the value
+  set when ``distinct_as_set`` is on, which streaming aggregation accepts).
 
 Rows whose group key is missing form no group.  Several specs, category shares
 and segment-restricted specs are evaluated in a single ``agg`` so each rollup
@@ -29,7 +30,7 @@ from ledgerlens.functions.columns import col
 FUNCS = ("min", "max", "mean", "sum", "var", "size", "nunique")
 
 
-def stat(func: str, x: Column, where: Column | None = None) -> Column:
+def stat(func: str, x: Column, where: Column | None = None, distinct_as_set: bool = False) -> Column:
     """One statistic of ``x``, optionally restricted to rows where ``where`` holds."""
     func = func.lower()
     if where is not None:
@@ -46,7 +47,7 @@ def stat(func: str, x: Column, where: Column | None = None) -> Column:
     if func == "var":
         return F.var_samp(x)
     if func == "nunique":
-        return F.count_distinct(x)
+        return F.size(F.collect_set(x)).cast("long") if distinct_as_set else F.count_distinct(x)
     if func == "sum":
         zero = F.lit(0)
         if present is None:
@@ -61,13 +62,14 @@ def stat(func: str, x: Column, where: Column | None = None) -> Column:
 
 def spec_columns(spec: Mapping[str, Sequence[str]], prefix: str = "",
                  where: Column | None = None,
-                 sources: Mapping[str, Column] | None = None) -> list[Column]:
+                 sources: Mapping[str, Column] | None = None,
+                 distinct_as_set: bool = False) -> list[Column]:
     """Aggregate expressions for a spec, named ``<prefix><col>_<FUNC>``."""
     out = []
     for name, funcs in spec.items():
         x = (sources or {}).get(name, col(name))
         for func in funcs:
-            out.append(stat(func, x, where).alias(f"{prefix}{name}_{func.upper()}"))
+            out.append(stat(func, x, where, distinct_as_set).alias(f"{prefix}{name}_{func.upper()}"))
     return out
 
 
@@ -88,7 +90,8 @@ def share_columns(column: str, values: Iterable[str], prefix: str = "",
 def aggregate_spec(df: DataFrame, key: str | Sequence[str], spec: Mapping[str, Sequence[str]],
                    prefix: str = "", extra: Sequence[Column] = (),
                    segments: Mapping[str, Column] | None = None,
-                   segment_spec: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+                   segment_spec: Mapping[str, Sequence[str]] | None = None,
+                   distinct_as_set: bool = False) -> DataFrame:
     """Group ``df`` by ``key`` and evaluate the spec, extras and segments in one pass.
 
     ``segments`` maps an output prefix to a row predicate; ``segment_spec``
@@ -96,9 +99,9 @@ def aggregate_spec(df: DataFrame, key: str | Sequence[str], spec: Mapping[str, S
     """
     keys = [key] if isinstance(key, str) else list(key)
     grouped = df.where(_all_present(keys))
-    exprs = spec_columns(spec, prefix) + list(extra)
+    exprs = spec_columns(spec, prefix, distinct_as_set=distinct_as_set) + list(extra)
     for seg_prefix, predicate in (segments or {}).items():
-        exprs += spec_columns(segment_spec or spec, seg_prefix, where=predicate)
+        exprs += spec_columns(segment_spec or spec, seg_prefix, where=predicate, distinct_as_set=distinct_as_set)
     return grouped.groupBy(*[col(k) for k in keys]).agg(*exprs)
 
 

@@ -107,12 +107,17 @@ def installment_rows(payments: DataFrame) -> DataFrame:
 
 
 def installment_features(payments: DataFrame, null_category: bool = True,
-                         vocab: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """INSTAL_ block: 23 payment statistics, category shares and INSTAL_COUNT."""
+                         vocab: Mapping[str, Sequence[str]] | None = None,
+                         streaming: bool = False) -> DataFrame:
+    """INSTAL_ block: 23 payment statistics, category shares and INSTAL_COUNT.
+
+    ``streaming`` builds the same statistics from aggregates that streaming
+    accepts; a streaming input needs ``vocab`` when it has text columns.
+    """
     rows = installment_rows(payments)
     shares = _shares(rows, text_columns(payments), "INSTAL_", null_category, vocab)
     return aggregate_spec(rows, KEY, INSTALLMENT_SPEC, "INSTAL_",
-                          extra=[*shares, group_count("INSTAL_COUNT")])
+                          extra=[*shares, group_count("INSTAL_COUNT")], distinct_as_set=streaming)
 
 
 def pos_features(pos: DataFrame, null_category: bool = True,

@@ -83,3 +83,11 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(hadoop_path)
     return sorted(str(s.getPath().toString()) for s in (found or []))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder), through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
