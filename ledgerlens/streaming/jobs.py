@@ -4,7 +4,8 @@ Each ``keep_*`` function runs one query over everything that has arrived in
 ``source`` (a folder that receives files, or one Parquet dataset) and stops;
 calling it again with the same ``work`` folder resumes from the committed
 offsets and state, so it can be scheduled after each delivery or run
-continuously with ``available_now=False``.  The ``*_stream`` jobs run it over
+continuously with ``available_now=False``.  Arriving scoring-set applicants
+are scored by ``streaming.scoring`` with the saved level-0 model.  The ``*_stream`` jobs run it over
 a whole stored table in a new work folder and return the current table.
 """
 
@@ -14,9 +15,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import scoring as batch_scoring
 from ledgerlens.session import fresh_path
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import rollups
+from ledgerlens.streaming.scoring import keep_scoring, scored_so_far
 
 
 def _folders(work: str) -> tuple[str, str]:
@@ -63,3 +66,11 @@ def bureau_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_path(spark, "streams", "bureau_balance")
     keep_bureau_balance(spark, table_path(root, "bureau_balance"), work)
     return current_bureau_balance(spark, work)
+
+
+def score_arriving_applicants(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring-set applicants scored as they arrive, with the saved level-0 model and its codes."""
+    held = batch_scoring.holdout_model(spark, root)
+    work = fresh_path(spark, "streams", "score_arriving_applicants")
+    keep_scoring(spark, table_path(root, "application_test"), work, held.matrix, held.fitted)
+    return scored_so_far(spark, work)
