@@ -1,7 +1,10 @@
 """Readers for the applicant and credit-history tables.
 
-Tables are read from a folder holding one Parquet dataset per table
-(``<folder>/<name>.parquet``) with the declared schema.  Floating NaN is read
+Tables are read from a folder holding one dataset per table, Parquet
+(``<folder>/<name>.parquet``) or CSV extracts with a header row
+(``<folder>/<name>.csv``), with the declared schema.  CSV columns are matched
+by header name, an empty field is missing, and every value is cast strictly to
+its declared type, so a malformed extract fails instead of turning into nulls.  Floating NaN is read
 as SQL null, so that every aggregate skips it the way a missing value is
 skipped, and so that NaN never compares above every number.
 """
@@ -14,11 +17,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from ledgerlens.session import path_exists
 from ledgerlens.sources.schemas import schema_of
 
 
-def table_path(root: str, name: str) -> str:
-    return posixpath.join(root, f"{name}.parquet")
+FORMATS = ("parquet", "csv")
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return posixpath.join(root, f"{name}.{fmt}")
+
+
+def stored_format(spark: SparkSession, root: str, name: str) -> str:
+    """'parquet' when a Parquet dataset exists for the table, else 'csv' when a CSV extract does."""
+    for fmt in FORMATS:
+        if path_exists(spark, table_path(root, name, fmt)):
+            return fmt
+    raise FileNotFoundError(f"no {' or '.join(FORMATS)} data for {name} below {root}")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV extract with a header row, columns matched by name and cast to the declared types."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks declared columns {missing}")
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
@@ -33,14 +57,23 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Read one table with its declared schema; optionally only some columns."""
+               schema: StructType | None = None, columns: list[str] | None = None,
+               fmt: str | None = None) -> DataFrame:
+    """Read one table with its declared schema; optionally only some columns.
+
+    ``fmt`` is 'parquet' or 'csv'; by default Parquet, or the CSV extract when
+    only that exists.
+    """
     schema = schema or schema_of(name)
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    fmt = fmt or stored_format(spark, root, name)
+    if fmt == "csv":
+        df = read_csv(spark, table_path(root, name, "csv"), schema)
+    else:
+        df = spark.read.schema(schema).parquet(table_path(root, name))
     if columns is not None:
         df = df.select(*[F.col(f"`{c}`") for c in columns])
     return nan_as_null(df)
 
 
-def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
+def read_tables(spark: SparkSession, root: str, names: list[str], fmt: str | None = None) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name, fmt=fmt) for name in names}
