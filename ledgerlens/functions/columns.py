@@ -111,4 +111,14 @@ def differs_from(value, other) -> Column:
 
 
 def quote(name: str) -> str:
-    return f"`{name}`"
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly.
+
+    Backslash and quote are escaped, and ``$`` is written as a unicode escape so
+    that variable substitution in SQL text never rewrites a ``${...}`` value.
+    """
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return "'" + escaped + "'"

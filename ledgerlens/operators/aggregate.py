@@ -25,7 +25,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import col
+from ledgerlens.functions.columns import col, quote, sql_string
 
 FUNCS = ("min", "max", "mean", "sum", "var", "size", "nunique")
 
@@ -76,14 +76,19 @@ def spec_columns(spec: Mapping[str, Sequence[str]], prefix: str = "",
 def share_columns(column: str, values: Iterable[str], prefix: str = "",
                   null_category: bool = True, suffix: str = "_MEAN",
                   names: Mapping[str, str] | None = None) -> list[Column]:
-    """Per-group share of rows holding each value (and missing, if asked)."""
+    """Per-group share of rows holding each value (and missing, if asked).
+
+    Each share is one SQL expression, so a column with hundreds of values costs
+    one call per value on the driver rather than several.
+    """
     out = []
-    c = col(column)
+    c = quote(column)
     for value in values:
         label = (names or {}).get(value, f"{column}_{value}")
-        out.append(F.avg(c.eqNullSafe(F.lit(value)).cast("double")).alias(f"{prefix}{label}{suffix}"))
+        share = F.expr(f"avg(CAST({c} <=> {sql_string(value)} AS DOUBLE))")
+        out.append(share.alias(f"{prefix}{label}{suffix}"))
     if null_category:
-        out.append(F.avg(c.isNull().cast("double")).alias(f"{prefix}{column}_nan{suffix}"))
+        out.append(F.expr(f"avg(CAST({c} IS NULL AS DOUBLE))").alias(f"{prefix}{column}_nan{suffix}"))
     return out
 
 
