@@ -10,9 +10,10 @@ both.  The join rests on that:
 3. The rest is indexed: by single shingles where they are rare, by pairs of
    neighbouring shingles where they are frequent.  For pairs the prefix is
    extended until linked sets must agree on one.
-4. Sets under one key are first compared with one leader.  Only sets that are
+4. Sets under one key are first compared with one leader, the set with the least of its own.  Only sets that are
    still in different components are then compared with each other, so a large
-   group of near copies costs one comparison each.
+   group of near copies costs one comparison each.  Parity sketches rule out
+   pairs that differ too much before any set is read.
 
 Shingles are 64-bit hashes and sets are named by a 64-bit sum over them.  They
 travel as packed arrays, several thousand to a row.
@@ -77,7 +78,7 @@ def _sets_and_common(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
     """Per text a row (doc_id, set_id, size); per common shingle of a chunk a row (null, shingle, sets)."""
     def rows(ids, names, sizes, common: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([ids, pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                                           pa.array([common] * len(ids))], names=["doc_id", "set_id", "size", "common"])
+                                           pa.array([common] * len(ids), pa.bool_())], names=["doc_id", "set_id", "size", "common"])
 
     def common(chunk: list) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(chunk), return_counts=True)
@@ -199,21 +200,44 @@ def _shared(table: pa.Table, bits: int, set_buckets: int) -> pa.Table:
                     names=["bucket", "shingles", "holders"])
 
 
-PROFILES = "set_id long, size long, shingles binary, keys array<long>"
+PROFILES = "set_id long, size long, shingles binary, sketch array<long>, keys array<struct<key: long, rest: int, missed: int>>"
+_KEY = pa.struct([("key", pa.int64()), ("rest", pa.int32()), ("missed", pa.int32())])
 
 
-def _keys(shingles: np.ndarray, sets: np.ndarray, size: int, threshold: Threshold) -> np.ndarray:
-    """Index keys of one set; ``shingles`` are its shared ones, ``sets`` how many sets hold each."""
+SKETCH_BITS = 512
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 bins whether it holds an odd number of shingles.
+
+    Two sets' sketches differ in at most as many bits as the sets do in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _keys(shingles: np.ndarray, sets: np.ndarray, size: int, threshold: Threshold) -> tuple:
+    """Index keys of one set; ``shingles`` are its shared ones, ``sets`` how many sets hold each.
+
+    If two sets agree on a key first, ``rest`` limits what they share, and at
+    least a third of both ``missed`` is held by one of them only.  Of what stands
+    before a first shared pair of neighbours at most two thirds can be shared,
+    as each shared shingle there is parted from the next by another one.
+    """
     frequent = sets >= FREQUENT
     order = np.lexsort((shingles, np.where(frequent, 0, sets), frequent))
-    alone = size - len(shingles)
+    alone, rare = size - len(shingles), int((~frequent).sum())
     front = order[:threshold.prefix(size) - alone]
-    keys = [shingles[front[~frequent[front]]]]
-    if frequent[front].any():
-        wide = order[:threshold.pair_prefix(size) - alone]
-        wide = shingles[wide[frequent[wide]]]
+    single = front[~frequent[front]]
+    keys, place = [shingles[single]], np.arange(len(single))
+    rest, missed = [len(shingles) - place], [3 * (alone + place)]
+    if len(single) < len(front):
+        wide = shingles[order[rare:threshold.pair_prefix(size) - alone]]
         keys.append(mix(wide[:-1] * np.uint64(0x9E3779B97F4A7C15) + mix(wide[1:])))
-    return np.unique(np.concatenate(keys))
+        place = np.arange(len(wide) - 1)
+        rest.append(np.full(len(place), len(shingles) - rare))
+        missed.append(3 * (alone + rare) + place)
+    return np.concatenate(keys).view(np.int64), np.concatenate(rest), np.concatenate(missed)
 
 
 def _profiles(table: pa.Table, threshold: Threshold) -> pa.Table:
@@ -226,15 +250,18 @@ def _profiles(table: pa.Table, threshold: Threshold) -> pa.Table:
     fresh[1:] = (holds["set"][1:] != holds["set"][:-1]) | (shingles[1:] != shingles[:-1])
     shingles, holds = shingles[fresh], holds[fresh]
     cuts = np.append(np.flatnonzero(np.append(True, holds["set"][1:] != holds["set"][:-1])), len(holds))
-    rows = []
+    rows, found = [], []
     for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         size = int(holds["size"][begin])
         if end - begin >= threshold.least_shared(size):
-            keys = _keys(shingles[begin:end], holds["sets"][begin:end], size, threshold)
-            rows.append((int(holds["set"][begin]), size, shingles[begin:end].tobytes(), keys.view(np.int64)))
-    return pa.table([pa.array([r[i] for r in rows], t) for i, t in
-                     enumerate((pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                    names=["set_id", "size", "shingles", "keys"])
+            found.append(_keys(shingles[begin:end], holds["sets"][begin:end], size, threshold))
+            rows.append((int(holds["set"][begin]), size, shingles[begin:end].tobytes(), _sketch(shingles[begin:end])))
+    bounds = np.cumsum([0] + [len(f[0]) for f in found])
+    parts = [pa.array(np.concatenate([f[i] for f in found]) if found else [], t.type) for i, t in enumerate(_KEY)]
+    keys = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(parts, fields=list(_KEY)))
+    return pa.table([*(pa.array([r[i] for r in rows], t) for i, t in 
+                      enumerate((pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))), keys],
+                    names=["set_id", "size", "shingles", "sketch", "keys"])
 
 
 def _linked(pairs: DataFrame, profiles: DataFrame, threshold: Threshold) -> DataFrame:
@@ -259,9 +286,9 @@ def _linked(pairs: DataFrame, profiles: DataFrame, threshold: Threshold) -> Data
 
 def _set_links(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     """(node, component) of the sets that are linked with another."""
-    index = checkpointed(profiles.select(F.explode("keys").alias("key"), "set_id", "size"))
-    fits = (F.col("size") * threshold.under >= F.col("other_size") * threshold.over) & (
-        F.col("other_size") * threshold.under >= F.col("size") * threshold.over)
+    index = checkpointed(profiles.select("set_id", F.explode("keys").alias("k")).select("set_id", "k.key", "k.rest", "k.missed"))
+    fits = (F.least("rest", "other_rest").cast("long") * (3 * (threshold.under - threshold.over))
+            >= (F.col("missed") + F.col("other_missed")) * threshold.over)
     links = components = None
     for turn in range(STAR_ROUNDS + 1):
         if components is None:
@@ -271,18 +298,27 @@ def _set_links(profiles: DataFrame, threshold: Threshold) -> DataFrame:
                 "component", F.coalesce("component", "set_id"))
         open_keys = members.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("set_id", "size", "component"), F.xxhash64("set_id", F.lit(turn))).alias("leader"))
+            F.min_by(F.struct("set_id", "rest", "missed", "component"),
+                     F.struct("missed", F.xxhash64("set_id", F.lit(turn)))).alias("leader"))
         open_keys = open_keys.where("low <> high").select("key", "leader")
         members = members.join(open_keys, "key")
         if turn < STAR_ROUNDS:
-            pairs = members.select("set_id", "size", "component", F.col("leader.set_id").alias("other"),
-                                   F.col("leader.size").alias("other_size"), F.col("leader.component").alias("other_component"))
+            pairs = members.select("set_id", "rest", "missed", "component", F.col("leader.set_id").alias("other"),
+                                   F.col("leader.rest").alias("other_rest"), F.col("leader.missed").alias("other_missed"),
+                                   F.col("leader.component").alias("other_component"))
             pairs = pairs.where("component <> other_component")
         else:
-            members = checkpointed(members.drop("leader"))
-            others = members.select("key", F.col("set_id").alias("other"), F.col("size").alias("other_size"),
-                                    F.col("component").alias("other_component"))
-            pairs = members.join(others, "key").where("component < other_component")
+            shared = (F.length("shingles") / 8).cast("long")
+            members = checkpointed(members.drop("leader").join(profiles.select(
+                "set_id", "sketch", shared.alias("shared"), (F.col("size") - shared).alias("alone")), "set_id"))
+            others = members.select("key", F.col("set_id").alias("other"), F.col("rest").alias("other_rest"),
+                                    F.col("missed").alias("other_missed"), F.col("component").alias("other_component"),
+                                    F.col("sketch").alias("other_sketch"), F.col("shared").alias("other_shared"),
+                                    F.col("alone").alias("other_alone"))
+            apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]))
+                         for i in range(SKETCH_BITS // 64)), F.col("alone") + F.col("other_alone"))
+            near = apart * threshold.over <= F.least("shared", "other_shared") * (threshold.under - threshold.over)
+            pairs = members.join(others, "key").where("component < other_component").where(near)
         pairs = pairs.where(fits).select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         found = checkpointed(_linked(pairs, profiles, threshold))
         if found.isEmpty():
