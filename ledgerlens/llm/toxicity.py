@@ -128,8 +128,11 @@ def _best_cut(chance: np.ndarray, label: np.ndarray) -> float:
     order = np.argsort(chance)
     chance, label = chance[order], label[order]
     wrong = np.cumsum(label) / label.sum() + 1 - np.cumsum(1 - label) / (1 - label).sum()
-    at = int(np.argmin(wrong[:-1])) if len(chance) > 1 else 0
-    return float(min(0.5, np.sqrt(chance[at] * chance[min(at + 1, len(chance) - 1)])))
+    wrong = np.where(chance[1:] > chance[:-1], wrong[:-1], 1.0)
+    if not len(wrong) or wrong.min() >= 1:
+        return 0.5
+    at = int(np.argmin(wrong))
+    return float(min(0.5, np.sqrt(chance[at] * chance[at + 1])))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:

@@ -22,7 +22,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2 ** 64, kept for the next call."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         steps = np.full(max(n, 1 << 20), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.cumprod(steps)
