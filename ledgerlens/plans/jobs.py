@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import col, row_null_count
-from ledgerlens.operators.aggregate import stat
+from ledgerlens.operators.aggregate import aggregate_spec, share_columns, stat
 from ledgerlens.operators import split
 from ledgerlens.operators.encode import NAN_TEXT, code_table, text_columns, vocabulary
 from ledgerlens.plans import applicant as app
@@ -175,8 +175,10 @@ def bureau_status_two_level(spark: SparkSession, root: str) -> DataFrame:
     balance = read_table(spark, root, "bureau_balance")
     bureau = read_table(spark, root, "bureau", columns=["SK_ID_BUREAU", KEY])
     statuses = vocabulary(balance, ["STATUS"])["STATUS"]
-    per_credit = hist.balance_per_credit(balance, vocab={"STATUS": statuses})
-    names = [f"STATUS_{s}_MEAN" for s in statuses] + ["STATUS_nan_MEAN"]
+    # Columns are named by place: Spark takes names that differ only in case for one.
+    shares = share_columns("STATUS", statuses, suffix="", names={s: f"share{i}" for i, s in enumerate(statuses)})
+    per_credit = aggregate_spec(balance, "SK_ID_BUREAU", {}, extra=shares)
+    names = [f"share{i}" for i in range(len(statuses))] + ["STATUS_nan"]
     labels = statuses + [NAN_TEXT]
     credits = bureau.join(per_credit, "SK_ID_BUREAU", "left")
     means = credits.where(col(KEY).isNotNull()).groupBy(KEY).agg(

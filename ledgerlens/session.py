@@ -85,6 +85,17 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
+def data_version(spark: SparkSession, root: str) -> str:
+    """A digest of the names, sizes and times of all files below ``root``; replaced tables change it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return fingerprint(sorted(found))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder), through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm
