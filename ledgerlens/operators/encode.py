@@ -9,7 +9,6 @@ free-text column is never mistaken for a category.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +20,9 @@ from ledgerlens.functions.columns import col
 NAN_TEXT = "nan"
 DEFAULT_MAX_VALUES = 100_000
 
+# Up to this many values a column is coded through a literal map, beyond it through a join.
+MAP_VALUES = 10_000
+
 
 def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields
@@ -129,6 +131,11 @@ def code_expressions(codes: Mapping[str, Mapping[str, int]], unseen_code: Mappin
     return out
 
 
+def unseen_codes(codes: Mapping[str, Mapping[str, int]]) -> dict[str, int]:
+    """Per coded column, a code no known value has: one past the largest."""
+    return {c: (max(m.values()) + 1 if m else 0) for c, m in codes.items()}
+
+
 def collect_codes(table: DataFrame, max_values: int = DEFAULT_MAX_VALUES) -> dict[str, dict[str, int]]:
     rows = table.select("column_name", "value", "code").limit(max_values + 1).collect()
     if len(rows) > max_values:
@@ -139,6 +146,30 @@ def collect_codes(table: DataFrame, max_values: int = DEFAULT_MAX_VALUES) -> dic
     return out
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Distinct non-missing values per text column: one number each, whatever the size of the columns."""
+    if not columns:
+        return {}
+    counts = value_table(df, columns).groupBy("column_name").count().collect()
+    return dict.fromkeys(columns, 0) | {r["column_name"]: r["count"] for r in counts}
+
+
+def replace_by_codes(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Replace text columns without missing values by their sort-order codes.
+
+    ``sizes`` names the columns with their distinct values.  Small vocabularies
+    become literal maps; a larger one stays a table that the rows are joined with.
+    """
+    small = [c for c, n in sizes.items() if n <= MAP_VALUES]
+    exprs = code_expressions(collect_codes(code_table(df, small), MAP_VALUES * len(small))) if small else {}
+    out = df.select(*[exprs[c].alias(c) if c in exprs else col(c) for c in df.columns])
+    for c in sizes:
+        if c not in exprs and sizes[c] > MAP_VALUES:
+            codes = code_table(df, [c]).select(F.col("value").alias(c), F.col("code").alias("_code"))
+            out = out.join(codes, c, "left").select(*[F.col("_code").alias(c) if x == c else col(x) for x in df.columns])
+    return out
+
+
 def nominal_metadata(name: str, num_values: int) -> dict:
     """ML attribute metadata marking a coded column as categorical."""
     return {"ml_attr": {"type": "nominal", "num_vals": int(num_values), "name": name}}
@@ -174,9 +205,14 @@ def target_code_table(labelled: DataFrame, column: str, label: str, k: float = 1
         prior = F.col("prior")
     else:
         prior = F.lit(global_prior(labelled, label))
-    w = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_n") - F.lit(k)) / F.lit(f)))
     return grouped.select(*[col(b) for b in by], col(column),
-                          (w * F.col("_m") + (F.lit(1.0) - w) * prior).alias("code"))
+                          smoothed_rate(F.col("_n"), F.col("_m"), prior, k, f).alias("code"))
+
+
+def smoothed_rate(n: Column, mean: Column, prior: Column, k: float = 1.0, f: float = 1.0) -> Column:
+    """A category's mean label, drawn to the prior where the category has few rows."""
+    w = F.lit(1.0) / (F.lit(1.0) + F.exp(-(n - F.lit(k)) / F.lit(f)))
+    return w * mean + (F.lit(1.0) - w) * prior
 
 
 def global_prior(labelled: DataFrame, label: str) -> float | None:
@@ -187,7 +223,3 @@ def global_prior(labelled: DataFrame, label: str) -> float | None:
 def target_prior(labelled: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Mean label per ``by`` group (a single row when ``by`` is empty)."""
     return labelled.groupBy(*[col(b) for b in by]).agg(F.avg(col(label).cast("double")).alias("prior"))
-
-
-def sigmoid_weight(n: float, k: float = 1.0, f: float = 1.0) -> float:
-    return 1.0 / (1.0 + math.exp(-(n - k) / f))

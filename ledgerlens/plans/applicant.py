@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerlens.functions.columns import clamp, col, differs_from, gt_flag, ratio, row_mean, row_null_count, row_std
-from ledgerlens.operators.encode import global_prior, target_code_table
+from ledgerlens.operators.encode import global_prior, smoothed_rate, target_code_table
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -82,6 +82,9 @@ DROPPED_DOCUMENTS = ["FLAG_DOCUMENT_10", "FLAG_DOCUMENT_12", "FLAG_DOCUMENT_13",
 # Peer tables with at most this many rows are broadcast; bigger ones are shuffle-joined.
 BROADCAST_ROWS = 1_000_000
 
+# Bound on the number of folds, for sizing tables that hold one row per fold and category.
+MAX_FOLDS = 100
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields
@@ -148,11 +151,17 @@ def null_sentinel(df: DataFrame, column: str, value) -> DataFrame:
         dict((f.name, f.dataType) for f in df.schema.fields)[column]))
 
 
-def cleaned_stack(train: DataFrame, scoring: DataFrame, clip: bool = True) -> DataFrame:
-    """Clip (optional), filter, stack, null the employment placeholder and count nulls."""
+def fitted_rows(stacked: DataFrame) -> DataFrame:
+    """Rows that peer statistics and codes are taken from: all but the excluded labelled ones."""
+    scoring = stacked.where(col(LABEL) == F.lit(SCORING_LABEL))
+    return exclude_values(stacked.where(col(LABEL) != F.lit(SCORING_LABEL))).unionAll(scoring)
+
+
+def cleaned_stack(train: DataFrame, scoring: DataFrame, clip: bool = True, every_row: bool = False) -> DataFrame:
+    """Clip (optional), filter (unless ``every_row``), stack, null the employment placeholder and count nulls."""
     if clip:
         train = clip_to_scoring(train, scoring)
-    stacked = stack_tables(exclude_values(train), scoring)
+    stacked = stack_tables(train if every_row else exclude_values(train), scoring)
     stacked = null_sentinel(stacked, "DAYS_EMPLOYED", EMPLOYED_SENTINEL)
     return stacked.withColumn("TT_NULLCOUNT", row_null_count(stacked.columns).cast("int"))
 
@@ -219,15 +228,16 @@ def grid_names() -> list[str]:
     return names
 
 
-def add_peer_features(df: DataFrame, grid: bool = True) -> DataFrame:
-    """ANNUITY_GROUPED and (optionally) the 144-column peer grid."""
+def add_peer_features(df: DataFrame, grid: bool = True, source: DataFrame | None = None) -> DataFrame:
+    """ANNUITY_GROUPED and (optionally) the 144-column peer grid, taken over ``source`` (default: all rows)."""
+    source = df if source is None else source
     all_keys = list(PEER_MEAN[1]) + [k for ks in GRID_KEY_SETS for k in ks]
     card = key_cardinalities(df, all_keys)
     name, keys, measure = PEER_MEAN
-    out = peer_join(df, group_stat_table(df, keys, [F.avg(col(measure)).alias(name)]), keys, card)
+    out = peer_join(df, group_stat_table(source, keys, [F.avg(col(measure)).alias(name)]), keys, card)
     if grid:
         for keys in GRID_KEY_SETS:
-            stats = group_stat_table(df, keys, grid_exprs(keys))
+            stats = group_stat_table(source, keys, grid_exprs(keys))
             out = peer_join(out, stats, keys, card)
         ordered = [c for c in df.columns] + [name] + grid_names()
         out = out.select(*[col(c) for c in ordered])
@@ -235,50 +245,74 @@ def add_peer_features(df: DataFrame, grid: bool = True) -> DataFrame:
 
 
 def add_target_code(df: DataFrame, column: str = "ORGANIZATION_TYPE", label: str = LABEL,
-                    folds: DataFrame | None = None, out: str | None = None) -> DataFrame:
+                    folds: DataFrame | None = None, out: str | None = None,
+                    source: DataFrame | None = None) -> DataFrame:
     """Add ``<column>_enc1``: the smoothed default rate of the category.
 
     Fitted on labelled rows only.  With ``folds`` (key, fold), a labelled row
     gets the code fitted on the other folds; scoring rows get the code fitted
     on every labelled row.  Unseen and missing values get the prior.
+    ``source`` holds the rows to fit on, if not all.
     """
     out = out or f"{column}_enc1"
-    labelled = df.where(col(label) != F.lit(SCORING_LABEL)).select(col(KEY), col(column), col(label))
+    labelled = (df if source is None else source).where(col(label) != F.lit(SCORING_LABEL)).select(col(KEY), col(column), col(label))
     full = target_code_table(labelled, column, label)
     prior = global_prior(labelled, label)
     if folds is None:
-        coded = df.join(full.withColumnRenamed("code", out), column, "left")
+        coded = peer_join(df, full.withColumnRenamed("code", out), [column], key_cardinalities(df, [column]))
         return coded.select(*[col(c) for c in df.columns], F.coalesce(col(out), F.lit(prior)).alias(out))
     return add_out_of_fold_code(df, labelled, folds, column, label, out, full, prior)
 
 
+def fold_counts(labelled: DataFrame, column: str, label: str = LABEL) -> DataFrame:
+    """(fold, column, n, s): labelled rows and defaults per fold and category."""
+    return labelled.groupBy("fold", col(column)).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(col(label).cast("double")).alias("s"))
+
+
+def codes_without(counts: DataFrame, column: str, held_out: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Smoothed default rates that leave a fold out, from per-fold counts: (codes, priors).
+
+    ``codes`` has (target_fold, column, code) and ``priors`` (target_fold, prior);
+    both are fitted on all folds but ``target_fold`` and, if given, ``held_out``.
+    """
+    targets = [r["fold"] for r in counts.select("fold").distinct().collect()]
+    used = counts if held_out is None else counts.where(F.col("fold") != held_out)
+    # Every count serves each of the other folds: a few copies of a table with one row per fold and category.
+    others = used.withColumn("target_fold", F.explode(F.array(*[F.lit(t) for t in targets]))) \
+        .where(F.col("fold") != F.col("target_fold"))
+    priors = others.groupBy("target_fold").agg((F.sum("s") / F.sum("n")).alias("prior"))
+    grouped = others.groupBy("target_fold", col(column)).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    codes = grouped.join(F.broadcast(priors), "target_fold").select(
+        "target_fold", col(column), smoothed_rate(F.col("n"), F.col("s") / F.col("n"), F.col("prior")).alias("code"))
+    return codes, priors
+
+
 def add_out_of_fold_code(df: DataFrame, labelled: DataFrame, folds: DataFrame, column: str, label: str,
                          out: str, full: DataFrame, prior: float) -> DataFrame:
-    fold_ids = [r[0] for r in folds.select("fold").distinct().collect()]
-    with_fold = labelled.join(folds.select(KEY, "fold"), KEY, "inner")
-    # Rows of every other fold, tagged with the fold they are fitted for.
-    others = with_fold.withColumn("target_fold", F.explode(F.array(*[F.lit(int(f)) for f in fold_ids]))) \
-        .where(F.col("target_fold") != F.col("fold")).drop("fold")
-    codes = target_code_table(others, column, label, by=["target_fold"])
-    priors = others.groupBy("target_fold").agg(F.avg(col(label).cast("double")).alias("_prior"))
+    counts = fold_counts(labelled.join(folds.select(KEY, "fold"), KEY, "inner"), column, label)
+    codes, priors = codes_without(counts, column)
+    card = key_cardinalities(df, [column]) | {"target_fold": MAX_FOLDS}
     staged = df.join(folds.select(KEY, F.col("fold").alias("target_fold")), KEY, "left")
-    staged = staged.join(codes.withColumnRenamed("code", "_oof"), ["target_fold", column], "left")
-    staged = staged.join(F.broadcast(priors), "target_fold", "left")
-    staged = staged.join(full.withColumnRenamed("code", "_full"), column, "left")
+    staged = peer_join(staged, codes.withColumnRenamed("code", "_oof"), ["target_fold", column], card)
+    staged = staged.join(F.broadcast(priors.withColumnRenamed("prior", "_prior")), "target_fold", "left")
+    staged = peer_join(staged, full.withColumnRenamed("code", "_full"), [column], card)
     value = F.when(F.col("target_fold").isNotNull(), F.coalesce(F.col("_oof"), F.col("_prior"))) \
         .otherwise(F.coalesce(F.col("_full"), F.lit(prior)))
     return staged.select(*[col(c) for c in df.columns], F.col("target_fold").alias("fold"), value.alias(out))
 
 
-def application_features(train: DataFrame, scoring: DataFrame, folds: DataFrame | None = None,
-                         grid: bool = True) -> DataFrame:
-    """The level-1 applicant table (one row per kept applicant)."""
-    stacked = cleaned_stack(train, scoring)
+def application_features(train: DataFrame, scoring: DataFrame, grid: bool = True,
+                         every_row: bool = False) -> DataFrame:
+    """The level-1 applicant table (one row per kept applicant).
+
+    ``every_row`` keeps the excluded labelled applicants too; statistics over
+    other rows still leave them out.
+    """
+    stacked = cleaned_stack(train, scoring, every_row=every_row)
     base = stacked.select(*[col(c) for c in stacked.columns], *cross_columns())
-    coded = add_target_code(base, folds=folds)
-    if folds is not None:
-        coded = coded.drop("fold")
+    coded = add_target_code(base, source=fitted_rows(base) if every_row else None)
     derived = coded.select(*[col(c) for c in coded.columns], *row_stat_columns(), *ratio_columns())
-    peers = add_peer_features(derived, grid=grid)
+    peers = add_peer_features(derived, grid=grid, source=fitted_rows(derived) if every_row else None)
     flagged = peers.select(*[col(c) for c in peers.columns], *flag_columns())
     return flagged.drop(*DROPPED_DOCUMENTS)

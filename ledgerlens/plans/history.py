@@ -202,3 +202,42 @@ def join_features(parent: DataFrame, blocks: Sequence[DataFrame], key: str = KEY
     for block in blocks:
         out = out.join(block, key, "left")
     return out
+
+
+def category_shares(history: DataFrame, table_name: str) -> DataFrame:
+    """(SK_ID_CURR, table_name, column_name, value, rows, share) for every text value an applicant's rows hold."""
+    texts = text_columns(history)
+    known = history.where(col(KEY).isNotNull())
+    rows = known.select(KEY, *[col(c) for c in texts]).unpivot([KEY], texts, "column_name", "value") \
+        .groupBy(KEY, "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    totals = known.groupBy(KEY).agg(F.count(F.lit(1)).alias("_all"))
+    return rows.join(totals, KEY).select(KEY, F.lit(table_name).alias("table_name"), "column_name", "value", "rows",
+                                         (F.col("rows") / F.col("_all")).alias("share"))
+
+
+def score_factors(applicants: DataFrame, bureau: DataFrame, balance: DataFrame, cards: DataFrame) -> DataFrame:
+    """Credit-score factors of every row of ``applicants`` (SK_ID_CURR, inquiries).
+
+    A month is late when its status is one of the five days-past-due buckets.
+    A card counts with its latest month.  Where an applicant has no credits or
+    cards, counts are 0 and the rest is null.
+    """
+    late = balance.where(col("STATUS").isin("1", "2", "3", "4", "5")).groupBy("SK_ID_BUREAU").agg(
+        (-F.max("MONTHS_BALANCE")).alias("_since"))
+    age = -col("DAYS_CREDIT")
+    credits = bureau.join(late, "SK_ID_BUREAU", "left").groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("trades"), F.count_if(col("DAYS_CREDIT") >= -365).alias("recent_trades"),
+        F.count_distinct("CREDIT_TYPE").alias("trade_types"),
+        F.count_if((col("CREDIT_DAY_OVERDUE") > 0) | F.col("_since").isNotNull()).alias("late_trades"),
+        F.min("_since").alias("months_since_late"), F.min(age).alias("age_min"), F.max(age).alias("age_max"),
+        F.avg(age).alias("age_mean"), F.stddev_samp(age).alias("age_std"))
+    latest = cards.groupBy(KEY, "SK_ID_PREV").agg(
+        F.max(F.struct("MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL")).alias("m"))
+    owed, limit = F.sum("m.AMT_BALANCE"), F.sum("m.AMT_CREDIT_LIMIT_ACTUAL")
+    held = latest.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("cards"), F.avg("m.AMT_BALANCE").alias("card_balance_mean"),
+        (limit - owed).alias("card_available"), F.when(limit != 0, owed / limit).alias("card_utilisation"))
+    counts = ["trades", "recent_trades", "trade_types", "late_trades", "cards"]
+    return join_features(applicants, [credits, held]).fillna(0, counts).select(
+        KEY, "trades", "recent_trades", "trade_types", "late_trades", "months_since_late", "age_min", "age_max",
+        "age_mean", "age_std", "inquiries", "cards", "card_balance_mean", "card_available", "card_utilisation")

@@ -8,6 +8,8 @@ validates keys runs those steps before returning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -237,6 +239,26 @@ def applicant_history_join(spark: SparkSession, root: str) -> DataFrame:
     return hist.join_features(applicants, history_blocks(spark, root))
 
 
+def pos_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant: how long and how far behind its earlier cash and consumer loans ran."""
+    return hist.pos_features(read_table(spark, root, "pos_cash_balance"), null_category=False,
+                             vocab={"NAME_CONTRACT_STATUS": []})
+
+
+def applicant_category_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant, the share of its history rows that hold each category value, missing included."""
+    shares = [hist.category_shares(read_table(spark, root, name), name) for name in
+              ["bureau", "previous_application", "pos_cash_balance", "credit_card_balance"]]
+    return reduce(DataFrame.unionAll, shares)
+
+
+def credit_score_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant: number, age, mix and arrears of credits, recent openings, inquiries, card utilisation."""
+    applicants = stacked_applicants(spark, root).select(KEY, col("AMT_REQ_CREDIT_BUREAU_YEAR").alias("inquiries"))
+    return hist.score_factors(applicants, *[read_table(spark, root, t) for t in
+                                            ["bureau", "bureau_balance", "credit_card_balance"]])
+
+
 # ---------------------------------------------------------------- slices and splits
 
 def first_rows_by_key(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 import json
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -85,14 +86,19 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
-def data_version(spark: SparkSession, root: str) -> str:
-    """A digest of the names, sizes and times of all files below ``root``; replaced tables change it."""
+def data_version(spark: SparkSession, root: str, tables: Sequence[str] = ()) -> str:
+    """A digest of the names, sizes and times of the files below ``root``; replaced tables change it.
+
+    With ``tables``, only their files count.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
     found = []
     while files.hasNext():
         status = files.next()
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        name = status.getPath().toString()
+        if not tables or any(f"/{t}." in name for t in tables):
+            found.append((name, status.getLen(), status.getModificationTime()))
     return fingerprint(sorted(found))
 
 

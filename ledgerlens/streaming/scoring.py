@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.columns import col
 from ledgerlens.operators import model as gbt
-from ledgerlens.operators.encode import code_expressions
+from ledgerlens.operators.encode import code_expressions, unseen_codes
 from ledgerlens.plans import applicant as app
 from ledgerlens.plans.matrix import FeatureMatrix
 from ledgerlens.session import path_exists
@@ -32,11 +32,6 @@ KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
 
-def unseen_codes(codes: dict) -> dict[str, int]:
-    """Per coded column, a code no known value has: one past the largest."""
-    return {c: (max(m.values()) + 1 if m else 0) for c, m in codes.items()}
-
-
 def code_arriving(rows: DataFrame, matrix: FeatureMatrix) -> DataFrame:
     """Arriving scoring rows shaped and coded like the scoring part of the training matrix."""
     exprs = code_expressions(matrix.codes, unseen_code=unseen_codes(matrix.codes))
