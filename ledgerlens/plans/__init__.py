@@ -16,7 +16,3 @@ def reference_sql(name: str) -> str | None:
     """The reference SQL for a job, or None when its result cannot be stated in SQL."""
     path = _HERE / f"{name}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

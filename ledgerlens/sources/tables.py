@@ -73,7 +73,3 @@ def read_table(spark: SparkSession, root: str, name: str,
     if columns is not None:
         df = df.select(*[F.col(f"`{c}`") for c in columns])
     return nan_as_null(df)
-
-
-def read_tables(spark: SparkSession, root: str, names: list[str], fmt: str | None = None) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name, fmt=fmt) for name in names}
