@@ -19,6 +19,9 @@ from ledgerlens.functions.columns import col
 
 DEFAULT_BUCKETS = 256
 
+# Rows that one bucket of a uniform order holds on average, at most.
+BUCKET_ROWS = 1_000_000
+
 
 def hash_unit(seed: int | str, *keys) -> Column:
     """A repeatable uniform number in [0, 1) from an md5 of the seed and the keys."""
@@ -30,14 +33,17 @@ def hash_unit(seed: int | str, *keys) -> Column:
 
 
 def uniform_rank(df: DataFrame, order: str, ties: Sequence[str], by: Sequence[str] = (),
-                 out: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 out: str = "rank", buckets: int | None = None) -> DataFrame:
     """0-based rank of each row within ``by``, ordered by a uniform [0, 1) column.
 
     The bucket is ``floor(order * buckets)``, so buckets are balanced however
-    the ``by`` groups are skewed.
+    the ``by`` groups are skewed.  Their number follows the row count unless it
+    is given; it never changes a rank.
     """
+    if buckets is None:
+        buckets = max(DEFAULT_BUCKETS, -(-df.count() // BUCKET_ROWS))
     b = "_bucket"
-    staged = df.withColumn(b, F.least(F.floor(col(order) * buckets), F.lit(buckets - 1)).cast("int"))
+    staged = df.withColumn(b, F.least(F.floor(col(order) * buckets), F.lit(buckets - 1)).cast("long"))
     return _rank_in_buckets(staged, b, [order, *ties], by, out)
 
 
