@@ -3,15 +3,13 @@
 Each source is a stream of equal blocks.  Block k of a source with weight w is
 released at slot k / w and due at slot (k + 1) / w; taking the released block
 that is due first keeps every source within one block of its target at every
-moment.  The order repeats after a frame of fixed length, so one frame is
-scheduled and every block finds its slot by arithmetic.  When a source runs
-out, the others share its weight from there on.
+moment.  When a source runs out, the others share its weight from there on.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+import math
 
 import numpy as np
 import pandas as pd
@@ -21,81 +19,44 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import read_text_table
 
 BLOCK_BYTES = 64 << 10
-FRAME = 1024
 MOST_STREAMS = 256
 CELLS = 1024
 
 
-def whole_shares(weights: dict, frame: int = FRAME) -> dict:
-    """Slots of a frame per source: in proportion, at least one each, ``frame`` in all."""
-    total = sum(weights.values())
-    exact = {s: w / total * (frame - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:frame - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def schedule_frame(shares: dict) -> list:
-    """The source of every slot: earliest deadline first among released blocks."""
-    frame = sum(shares.values())
-    coming = [(0, s, 0) for s in shares]        # (release, source, block)
-    heapq.heapify(coming)
-    ready, slots = [], []
-    for now in range(frame):
-        while coming and coming[0][0] <= now:
-            _, source, block = heapq.heappop(coming)
-            heapq.heappush(ready, (-(-(block + 1) * frame // shares[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        slots.append(source)
-        if block + 1 < shares[source]:
-            heapq.heappush(coming, ((block + 1) * frame // shares[source], source, block + 1))
-    return slots
-
+def schedule(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """The slot of every block, stream after stream: earliest deadline first among released blocks.
 
-@dataclass
-class Segment:
-    """Blocks from ``first`` on lie at ``base + frame * n + places[i]``."""
-    first: int
-    base: int
-    frame: int
-    places: np.ndarray
-
-
-def schedule(blocks: dict[int, int], weights: dict[int, float], frame: int = FRAME) -> dict[int, list[Segment]]:
-    """Slots for all ``blocks`` (source: number); at most two segments for each source that runs out."""
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done, out, now = dict.fromkeys(left, 0), {s: [] for s in blocks}, 0
-    while left:
-        slots = schedule_frame(whole_shares({s: weights[s] for s in left}, frame))
-        places = {s: np.flatnonzero([x == s for x in slots]) for s in left}
-        frames = min(left[s] // len(places[s]) for s in left)
-        # The frame in which a source first lacks a block is used up to that slot.
-        until = min(places[s][left[s] - frames * len(places[s])] for s in left
-                    if left[s] - frames * len(places[s]) < len(places[s]))
-        for s in list(left):
-            out[s].append(Segment(done[s], now, len(slots), places[s]))
-            used = frames * len(places[s]) + int((places[s] < until).sum())
-            done[s], left[s] = done[s] + used, left[s] - used
-            if not left[s]:
-                del left[s]
-        now += frames * len(slots) + int(until)
-    return out
-
-
-def slots_of(segments: list[Segment], blocks: np.ndarray) -> np.ndarray:
-    """The slots of one source's blocks."""
-    at = np.searchsorted([s.first for s in segments], blocks, side="right") - 1
-    out = np.zeros(len(blocks), np.int64)
-    for i, segment in enumerate(segments):
-        mine = at == i
-        turn, place = np.divmod(blocks[mine] - segment.first, len(segment.places))
-        out[mine] = segment.base + turn * segment.frame + segment.places[place]
-    return out
+    The clock is the number of slots given to the streams still running, over
+    their weights; so those share the weight of the streams that have run out.
+    """
+    floor = 1e-12 * sum(weights) or 1.0          # a stream of no weight fills the end
+    weights = [max(w, floor) for w in weights]
+    first = np.concatenate([[0], np.cumsum(blocks, dtype=np.int64)])
+    slots, starts = np.zeros(first[-1], np.int64), first.tolist()
+    coming = [(0.0, s) for s, n in enumerate(blocks) if n]      # (release, stream)
+    ready, done = [], [0] * len(blocks)
+    running = summed = math.fsum(weights[s] for _, s in coming)
+    given = 0
+    for now in range(len(slots)):
+        given += 1
+        clock = given / running * (1 - 1e-12)    # a release at the very end of the slot is too late
+        while coming and (coming[0][0] < clock or not ready):
+            _, s = heapq.heappop(coming)
+            heapq.heappush(ready, ((done[s] + 1) / weights[s], s))
+        _, s = heapq.heappop(ready)
+        slots[starts[s] + done[s]] = now
+        done[s] += 1
+        if done[s] < blocks[s]:
+            heapq.heappush(coming, (done[s] / weights[s], s))
+        else:
+            given, running = given - done[s], running - weights[s]
+            if running < summed / 2:             # sum anew before rounding errors weigh
+                running = summed = math.fsum(weights[s] for _, s in coming + ready) or 1.0
+    return slots
 
 
 def interleave(docs: DataFrame, weights: dict | None = None, temperature: float = 0.5,
-               block_bytes: int = BLOCK_BYTES, frame: int = FRAME) -> DataFrame:
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with (_stream, _block, _slot, _offset): sorted by _slot and _offset the sources are mixed.
 
     ``weights`` gives each source's target share of bytes; a source without one
@@ -123,16 +84,14 @@ def interleave(docs: DataFrame, weights: dict | None = None, temperature: float
     names = {i: name for name, i in streams.items()}
     scale = sum(n ** temperature for n in sizes.values()) or 1.0
     target = {i: float((weights or {}).get(names.get(i), n ** temperature / scale)) for i, n in sizes.items()}
-    plan = schedule({i: -(-n // block_bytes) for i, n in sizes.items()}, target, frame)
-    shared = docs.sparkSession.sparkContext.broadcast(plan)
+    blocks = [-(-sizes.get(i, 0) // block_bytes) for i in range(rest + 1)]
+    first = np.concatenate([[0], np.cumsum(blocks)])
+    shared = docs.sparkSession.sparkContext.broadcast((first, schedule(blocks, [target.get(i, 0.0) for i in range(rest + 1)])))
 
     @F.pandas_udf("long")
     def slot(stream: pd.Series, block: pd.Series) -> pd.Series:
-        out = np.zeros(len(stream), np.int64)
-        for i in stream.unique():
-            mine = (stream == i).to_numpy()
-            out[mine] = slots_of(shared.value[int(i)], block[mine].to_numpy())
-        return pd.Series(out)
+        first, slots = shared.value
+        return pd.Series(slots[first[stream] + block])
 
     in_cell = Window.partitionBy("_stream", "_cell").orderBy(F.xxhash64("doc_id"), "doc_id", "_size")
     start = (F.sum("_size").over(in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
