@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences: one row per document piece with its token ids."""
-    return pack_documents(docs)
+    """Training sequences in the stored, mixed order: one row per document piece with its token ids."""
+    return pack_documents(docs, stored_order=True)
 
 
 STAGES = [

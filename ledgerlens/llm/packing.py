@@ -14,8 +14,10 @@ nothing is shuffled and a lost task is simply run again.
 from __future__ import annotations
 
 import os
+import posixpath
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,6 +30,8 @@ from ledgerlens.llm.tokens import PackedEncoder, load_encoding
 TIERS = (256, 512, 1024, 2048)
 END_ID = 1
 ID_BYTES = 4
+#: Room for the windows of one row: a text of 2 GB fills about 2 ** 20 of the longest ones.
+ROW_BITS = 21
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                  "sequence_id long, offset long, tier int, step_group long")
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -130,7 +134,7 @@ class WindowPacker:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, tiers=TIERS, end_id: int = END_ID,
-                   step_windows: int = 16) -> DataFrame:
+                   step_windows: int = 16, stored_order: bool = False) -> DataFrame:
     """Pack all ``docs`` (doc_id, text) into sequences; one row per piece, with its token ids.
 
     ``ids`` holds little-endian unsigned 32-bit token ids.  Every document ends
@@ -138,13 +142,24 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, tiers=TIER
     packed as often as they come, a null doc_id stays null, an empty table gives
     no rows, and columns other than doc_id and text are ignored.  ``tiers`` must
     be powers of two.  ``sequence_id`` and ``step_group`` are unique over tasks.
+
+    Spark reads large files first.  With ``stored_order``, for tables read
+    straight from files, sequence ids follow the files' names and the rows in
+    them instead: every stretch of a file is packed by itself and numbered from its place.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     end = end_id.to_bytes(ID_BYTES, "little")
+    place, ranks = [], {}
+    if stored_order:
+        place = [docs.metadataColumn("_metadata")[c].alias(c) for c in ("file_name", "file_block_start", "row_index")]
+        # Part numbers have leading zeros up to five digits; longer names come later.
+        names = sorted({posixpath.basename(f) for f in docs.inputFiles()}, key=lambda n: (len(n), n))
+        ranks = {name: i for i, name in enumerate(names)}
+    file_shift = 63 - len(ranks).bit_length()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PackedEncoder(load_encoding(folder))
-        packer = WindowPacker(tiers, TaskContext.get().partitionId() << 40, step_windows)
+        packer, stretch = WindowPacker(tiers, TaskContext.get().partitionId() << 40, step_windows), None
 
         def ready() -> Iterator[pa.RecordBatch]:
             rows = packer.take_rows()
@@ -154,13 +169,20 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, tiers=TIER
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                places = zip(*[c.to_pylist() for c in part.columns[2:]]) if ranks else repeat(None)
+                for doc_id, text, at_row in zip(part.column(0).to_pylist(), part.column(1), places):
+                    if at_row and at_row[:2] != stretch:
+                        packer.finish()
+                        yield from ready()
+                        stretch = at_row[:2]
+                        base = (ranks[at_row[0]] << file_shift) + (at_row[2] << ROW_BITS)
+                        packer = WindowPacker(tiers, base, step_windows)
                     packer.add(doc_id, encoder.encode(text.as_py()) + end)
                 yield from ready()
         packer.finish()
         yield from ready()
 
-    return keyed_text(docs).mapInArrow(pack, PIECES_SCHEMA)
+    return keyed_text(docs, more=place).mapInArrow(pack, PIECES_SCHEMA)
 
 
 def packed_document_pieces(spark: SparkSession, root: str) -> DataFrame:
