@@ -45,7 +45,7 @@ def lexicon(texts: DataFrame, band: tuple = BAND) -> DataFrame:
 def with_fingerprint(rows: DataFrame, text: str, name: str, terms: Column) -> DataFrame:
     """``rows`` with column ``name``: four hexadecimal digits per lexicon subset.
 
-    A text without lexicon terms is known by the hash of the whole text.
+    A text without lexicon terms is known by hashes of the whole text, with another seed for every place.
     """
     def digits(value: Column) -> Column:
         return F.lpad(F.hex(F.pmod(value, F.lit(65535)) + 1), 4, "0")
@@ -63,7 +63,8 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, terms: Column) -> Da
     # The one-element arrays make Spark evaluate their content once for all uses.
     hashes = F.transform(F.array(F.sort_array("known")), lambda t: F.concat(
         *[subset_hashes(t, draw, SUBSET_BITS) for draw in range(DRAWS)]))[0]
-    whole = F.array_repeat(digits(F.xxhash64(text)), DRAWS * len(SUBSET_BITS))
+    # The seed comes first: texts that share one hash then still differ in the others.
+    whole = F.transform(F.sequence(F.lit(1), F.lit(DRAWS * len(SUBSET_BITS))), lambda seed: digits(F.xxhash64(seed, F.col(text))))
     return rows.withColumn(name, F.when(F.size("known") == 0, whole).otherwise(hashes)).drop("known")
 
 
