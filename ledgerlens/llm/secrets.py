@@ -24,11 +24,12 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ASSIGN_HINT = re.compile(r"(?:passw|secret|token|api_?key)", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# A run of key characters with a digit in it; words, file paths and rules of signs have none.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+"
-                        r"|(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128})"
-                        r"|[A-Za-z]{2,}[-_/]?[0-9]{1,6}|(?:[A-Za-z]+[-_/])+[0-9]+")
+                        r"|(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128})")
+# Joined words, or words with a number behind them, if the letters are words.
+JOINED = re.compile(r"[A-Za-z]{2,}[-_/]?[0-9]{1,6}|(?:[A-Za-z]+[-_/])+(?:[0-9]+|[A-Za-z]+)")
+LETTERS = re.compile(r"[A-Za-z]+")
 MOST_CHARS_PER_TOKEN = 2.2
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_random long"
 
@@ -44,6 +45,13 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def has_words(run: str, encoding, most_chars_per_token: float) -> bool:
+    """Whether the letters of ``run`` tokenise like words; short words are one token each."""
+    parts = LETTERS.findall(run)
+    tokens = sum(len(encoding.encode_ordinary(part)) for part in parts)
+    return tokens == len(parts) or sum(map(len, parts)) / tokens > most_chars_per_token
+
+
 def random_strings(text: str, known: list, encoding, most_chars_per_token: float = MOST_CHARS_PER_TOKEN) -> list:
     """(start, kind, end) of runs that tokenise like noise and overlap no known form."""
     found = []
@@ -51,7 +59,8 @@ def random_strings(text: str, known: list, encoding, most_chars_per_token: float
         start, end = match.span()
         if any(s < end and start < e for s, _, e in known) or IDENTIFIER.fullmatch(match[0]):
             continue
-        if (end - start) / len(encoding.encode_ordinary(match[0])) <= most_chars_per_token:
+        if (end - start) / len(encoding.encode_ordinary(match[0])) <= most_chars_per_token and not (
+                JOINED.fullmatch(match[0]) and has_words(match[0], encoding, most_chars_per_token)):
             found.append((start, 3, end))
     return found
 
