@@ -13,13 +13,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import read_text_table
 
 BLOCK_BYTES = 64 << 10
-MOST_STREAMS = 256
+#: Most parts that a source's rows are ordered in; a small source has one for each block.
 CELLS = 1024
 
 
@@ -61,32 +62,32 @@ def interleave(docs: DataFrame, weights: dict | None = None, temperature: float
 
     ``weights`` gives each source's target share of bytes; a source without one
     gets its bytes to the power ``temperature``, scaled alike.  Every row stays,
-    null texts count one byte, and null sources are a source of their own.  Past
-    the 256 largest, sources share one stream.  Rows of a source are taken in
-    an order by id hash; repeated rows follow each other; an empty table gives no rows.
+    null texts count one byte, and null sources are a source of their own.  Rows
+    of a source are taken in an order by id hash; repeated rows follow each other;
+    an empty table gives no rows.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit("\0null"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    rows = docs.withColumns({"_source": source, "_size": size,
-                             "_cell": F.pmod(F.xxhash64("doc_id"), F.lit(CELLS))})
-    totals = (rows.groupBy("_source").agg(F.sum("_size").alias("bytes"))
-              .orderBy(F.desc("bytes"), "_source").limit(MOST_STREAMS).collect())
-    streams = {row["_source"]: i for i, row in enumerate(totals)}
-    rest = len(streams)
-    keys = F.create_map(*[F.lit(x) for pair in streams.items() for x in pair]) if streams else None
-    stream = F.coalesce(keys[F.col("_source")], F.lit(rest)) if streams else F.lit(rest)
-    rows = rows.withColumn("_stream", stream)
+    rows = docs.withColumns({"_source": source, "_size": size})
+    totals = rows.groupBy("_source").agg(F.sum("_size").alias("n")).toArrow().sort_by("_source")
+    sizes = totals["n"].to_numpy()
+    target = sizes ** float(temperature)
+    target /= target.sum() or 1.0
+    if weights:
+        target = np.array([weights.get(name, w) for name, w in zip(totals["_source"].to_pylist(), target)], float)
+    blocks = -(-sizes // block_bytes)
+    first = np.concatenate([[0], np.cumsum(blocks)])
+    shared = docs.sparkSession.sparkContext.broadcast((first, schedule(blocks.tolist(), target.tolist())))
+    streams = docs.sparkSession.createDataFrame(pa.table({
+        "_source": totals["_source"], "_stream": np.arange(len(sizes)), "_cells": np.minimum(blocks, CELLS)}))
+    rows = (rows.join(F.broadcast(streams), "_source")
+            .withColumn("_cell", F.pmod(F.xxhash64("doc_id"), F.col("_cells"))))
 
     cells = rows.groupBy("_stream", "_cell").agg(F.sum("_size").alias("_bytes"))
     running = Window.partitionBy("_stream").orderBy("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = cells.withColumn("_before", F.sum("_bytes").over(running) - F.col("_bytes"))
-    sizes = {r["_stream"]: r["n"] for r in cells.groupBy("_stream").agg(F.sum("_bytes").alias("n")).collect()}
-    names = {i: name for name, i in streams.items()}
-    scale = sum(n ** temperature for n in sizes.values()) or 1.0
-    target = {i: float((weights or {}).get(names.get(i), n ** temperature / scale)) for i, n in sizes.items()}
-    blocks = [-(-sizes.get(i, 0) // block_bytes) for i in range(rest + 1)]
-    first = np.concatenate([[0], np.cumsum(blocks)])
-    shared = docs.sparkSession.sparkContext.broadcast((first, schedule(blocks, [target.get(i, 0.0) for i in range(rest + 1)])))
+    # First cells start at 0 and are left out, so sources of one cell add no row.
+    later = cells.where("_before > 0").select("_stream", "_cell", "_before")
 
     @F.pandas_udf("long")
     def slot(stream: pd.Series, block: pd.Series) -> pd.Series:
@@ -95,8 +96,8 @@ def interleave(docs: DataFrame, weights: dict | None = None, temperature: float
 
     in_cell = Window.partitionBy("_stream", "_cell").orderBy(F.xxhash64("doc_id"), "doc_id", "_size")
     start = (F.sum("_size").over(in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
-             + F.col("_before"))
-    placed = (rows.join(F.broadcast(cells.select("_stream", "_cell", "_before")), ["_stream", "_cell"])
+             + F.coalesce("_before", F.lit(0)))
+    placed = (rows.join(F.broadcast(later), ["_stream", "_cell"], "left")
               .withColumn("_start", start).withColumn("_block", F.floor(F.col("_start") / block_bytes)))
     return placed.select(*docs.columns, "_stream", "_block", slot("_stream", "_block").alias("_slot"),
                          (F.col("_start") % block_bytes).alias("_offset"))
