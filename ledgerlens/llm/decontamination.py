@@ -1,10 +1,11 @@
 """Finding and removing benchmark passages in training documents, in DataFrame operations only.
 
-Every run of ``width`` benchmark words is a window.  The set of window hashes
-reaches all tasks as a bitmap whose size follows the number of windows up to
-``MOST_BITS``; the scan of the documents keeps only places whose hash is in it.
-These few places are then compared word by word with the windows themselves, so
-a fuller bitmap costs time but changes no result.
+Every run of ``width`` benchmark words is a window.  Wherever a window stands in a
+document, it covers at least one whole block when the document is dealt into
+blocks of half that length.  So the n-grams of half a window form the hash set that
+all tasks receive, and the scan looks up one block after the other.  Around the few
+blocks in the set, whole windows are compared word by word.  The set is a bitmap
+with an upper size: a fuller one costs comparisons but changes no result.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from ledgerlens.llm.tables import ascii_lower, keyed_text, read_text_table, stor
 
 #: What parts words: every ASCII character but digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-#: Bits of the bitmap for each window, and in all (2 MB).
-BITS_PER_WINDOW = 64
+#: Bits of the bitmap for each n-gram, and in all (2 MB).
+BITS_PER_GRAM = 1024
 MOST_BITS = 1 << 24
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, A-Z lower-cased."""
-    return F.filter(F.split(ascii_lower(text), GAP + "+"), lambda w: w != "")
+    plain = F.octet_length(text) == F.char_length(text)         # ASCII only, where the faster function does the same
+    lowered = F.when(plain, F.lower(text)).otherwise(ascii_lower(text))
+    return F.filter(F.split(lowered, GAP + "+"), lambda w: w != "")
 
 
 def _run_text(words: Column, start: Column, length: Column) -> Column:
@@ -43,61 +46,54 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
             .select("item_id", "length", _run_text(F.col("words"), F.col("start"), F.col("length")).alias("window")).distinct())
 
 
-def with_run_hashes(rows: DataFrame, lengths: list[int]) -> DataFrame:
-    """``rows`` with a column run_N for each length N: at each place the hash of the N ``words`` that begin there.
+def _block_bit(words: Column, start: Column, length: int, bits: int) -> Column:
+    """Which bit stands for the ``length`` words from ``start``."""
+    return F.pmod(F.xxhash64(*[F.get(words, start + i) for i in range(length)]), F.lit(bits))
 
-    The last N - 1 places mean nothing.  Longer runs are put together from runs of half
-    their length, so a text costs time in proportion to its words.
-    """
-    wanted, open_lengths = {1}, [n for n in lengths]
-    while open_lengths:
-        n = open_lengths.pop()
-        if n not in wanted:
-            wanted.add(n)
-            open_lengths.append(n // 2)
-    rows = rows.withColumn("run_1", F.transform("words", lambda w: F.xxhash64(w)))
-    for n in sorted(wanted - {1}):
-        def both(first, at, n=n, half=F.col(f"run_{n // 2}")):
-            last = [F.get("run_1", at + n - 1)] * (n % 2)
-            return F.xxhash64(first, F.get(half, at + n // 2), *last)
-        rows = rows.withColumn(f"run_{n}", F.transform(f"run_{n // 2}", lambda first, at: both(first, at)))
-    return rows
+
+def _each_gram(length: int, bits: int):
+    return lambda start: _block_bit(F.col("words"), start, (length + 1) // 2, bits)
 
 
 def _bitmap(windows: DataFrame, lengths: list[int], bits: int) -> Column:
-    """The hashes of all windows as a constant array of 64-bit numbers with ``bits`` bits in all."""
-    hashed = with_run_hashes(windows.select("length", F.split("window", " ").alias("words")), lengths)
-    place = F.coalesce(*[F.when(F.col("length") == n, F.get(f"run_{n}", F.lit(0))) for n in lengths])
-    at = F.pmod(place, F.lit(bits))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
-    filled = dict(hashed.groupBy(F.shiftright(at, 6)).agg(F.bit_or(bit)).collect())
+    """The half-length n-grams of all windows as a constant array of 64-bit numbers with ``bits`` bits in all."""
+    words = F.split("window", " ")
+    grams = F.coalesce(*[F.when(F.col("length") == n, F.transform(
+        F.sequence(F.lit(0), F.lit(n // 2)), _each_gram(n, bits))) for n in lengths])
+    found = windows.select("length", words.alias("words")).select(F.explode(grams).alias("at"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").bitwiseAND(F.lit(63)).cast("int"))
+    filled = dict(found.groupBy(F.shiftright("at", 6)).agg(F.bit_or(bit)).collect())
     # Spark turns this text into an array once, while it plans the query.
     return F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(bits // 64))), ",").cast("array<long>")
 
 
 def scan(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """``texts`` with n_words and candidates: (start, length, window) wherever a hash is in the windows' set."""
+    """``texts`` with n_words and candidates: (start, length, window) around every block in the windows' set."""
     counts = {r.length: r["count"] for r in windows.groupBy("length").count().collect()}
     lengths, bits = sorted(counts), 64
-    while bits < min(MOST_BITS, BITS_PER_WINDOW * sum(counts.values())):
+    while bits < min(MOST_BITS, BITS_PER_GRAM * sum(counts.values())):
         bits *= 2
-    none = F.array().cast("array<struct<start:int,length:int,window:string>>")
-    rows = texts.withColumn("words", words_of(F.col("text")))
-    if lengths:
-        rows, known = with_run_hashes(rows, lengths), _bitmap(windows, lengths, bits)
+    known = _bitmap(windows, lengths, bits) if lengths else None
+    words, n_words = F.col("words"), F.size("words")
 
     def candidates(length: int) -> Column:
+        block = (length + 1) // 2
+
         def hit(start):
-            at = F.pmod(F.get(f"run_{length}", start), F.lit(bits))
+            at = _block_bit(words, start, block, bits)
             return F.getbit(F.get(known, F.shiftright(at, 6).cast("int")), at.bitwiseAND(F.lit(63)).cast("int")) == 1
 
-        last = F.size("words") - length
-        places = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda start: (last >= 0) & hit(start))
-        return F.transform(places, lambda start: F.struct(
-            start.alias("start"), F.lit(length).alias("length"), _run_text(F.col("words"), start, F.lit(length)).alias("window")))
+        blocks = F.when(n_words >= length, F.sequence(F.lit(0), n_words - block, F.lit(block)))
+        # A window is compared only at the first whole block that it covers.
+        starts = F.flatten(F.transform(F.filter(blocks, hit), lambda at: F.sequence(at - (block - 1), at)))
+        inside = F.filter(starts, lambda start: (start >= 0) & (start + length <= n_words))
+        return F.coalesce(F.transform(inside, lambda start: F.struct(
+            start.alias("start"), F.lit(length).alias("length"), _run_text(words, start, F.lit(length)).alias("window"))), none)
 
-    return rows.select(*[c for c in texts.columns if c != "text"], F.size("words").cast("long").alias("n_words"),
-                       F.concat(none, *map(candidates, lengths)).alias("candidates"))
+    none = F.array().cast("array<struct<start:int,length:int,window:string>>")
+    return texts.withColumn("words", words_of(F.col("text"))).select(
+        *[c for c in texts.columns if c != "text"], n_words.cast("long").alias("n_words"),
+        F.concat(none, *map(candidates, lengths)).alias("candidates"))
 
 
 def find_leaks(scanned: DataFrame, windows: DataFrame) -> DataFrame:
