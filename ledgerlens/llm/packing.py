@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import keyed_text, read_text_table
-from ledgerlens.llm.tokens import PackedEncoder, load_encoding
+from ledgerlens.llm.tokens import PackedEncoder
 
 TIERS = (256, 512, 1024, 2048)
 END_ID = 1
@@ -158,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, tiers=TIER
     file_shift = 63 - len(ranks).bit_length()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PackedEncoder(load_encoding(folder))
+        encoder = PackedEncoder(folder)
         packer, stretch = WindowPacker(tiers, TaskContext.get().partitionId() << 40, step_windows), None
 
         def ready() -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,18 @@ import re
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space next to a space, or at either end: there a word boundary is not a token boundary.
 _UNEVEN_SPACE = re.compile(r"\s | \s|^\s|\s$")
-_LOADED: dict[str, tiktoken.Encoding] = {}
+# The split pattern overflows its stack at about a million white-space characters in a row.
+_LONG_SPACE = 10_000
+_SPACE = re.compile(r"\s\s+")
+# The text that the vocabulary holds as one token of its own.
+_END_TEXT = "<|endoftext|>"
+_LOADED: dict[str, tiktoken.Encoding | Tokenizer] = {}
 
 
 def load_encoding(tokenizer_dir: str, name: str = "byte_bpe_50k.tiktoken") -> tiktoken.Encoding:
@@ -26,17 +32,27 @@ def load_encoding(tokenizer_dir: str, name: str = "byte_bpe_50k.tiktoken") -> ti
     return _LOADED[path]
 
 
+def load_tokenizer(tokenizer_dir: str, name: str = "byte_bpe_50k.json") -> Tokenizer:
+    """The same vocabulary as a whole tokenizer: slower, but for every text."""
+    path = os.path.join(tokenizer_dir, name)
+    if path not in _LOADED:
+        _LOADED[path] = Tokenizer.from_file(path)
+    return _LOADED[path]
+
+
 class PackedEncoder(dict):
     """Encodes text to little-endian unsigned 32-bit ids.
 
     The split pattern never joins a word to the one before it when a single
     space parts them, so a text's ids are its words' ids in a row.  Words are
-    looked up in this dict; at most ``limit`` of them are remembered.
+    looked up in this dict; at most ``limit`` of them are remembered.  Texts
+    with very long white space, or with a token that the vocabulary adds to the
+    pattern's, go through the whole tokenizer.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 200_000):
+    def __init__(self, tokenizer_dir: str, limit: int = 200_000):
         super().__init__()
-        self.encoding, self.limit = encoding, limit
+        self.encoding, self.tokenizer_dir, self.limit = load_encoding(tokenizer_dir), tokenizer_dir, limit
 
     def __missing__(self, word: str) -> bytes:
         packed = self._pack(" " + word)
@@ -50,6 +66,10 @@ class PackedEncoder(dict):
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
+        if _END_TEXT in text or len(text) > _LONG_SPACE and any(
+                m.end() - m.start() > _LONG_SPACE for m in _SPACE.finditer(text)):
+            ids = load_tokenizer(self.tokenizer_dir).encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
         if _UNEVEN_SPACE.search(text):
             return self._pack(text)
         first, *rest = text.split(" ")
