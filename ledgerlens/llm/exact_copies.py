@@ -197,13 +197,12 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         return F.concat_ws(" ", F.coalesce(doc_id.cast("string"), F.lit("-")), sha)
 
     grouped = mark_copies(docs, keep).where("group_size > 1")
-    kept = grouped.groupBy(row_key(F.col("doc_id"), F.col("text_sha256")).alias("_row_key")).agg(
-        F.max("kept").alias("_kept"))
+    kept = grouped.groupBy(row_key(F.col("doc_id"), F.col("text_sha256")).alias("key")).agg(F.max("kept").alias("kept"))
     sha = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    marked = docs.withColumn("_row_key", row_key(F.col("doc_id"), sha)).join(kept, "_row_key", "left")
-    repeat = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
-    return (marked.where("_kept IS NULL OR _kept").withColumn("_repeat", repeat)
-            .where("_repeat = 1").select(*docs.columns))
+    # The table's own columns stay together in one, so that their names can't clash with these.
+    marked = docs.select(F.struct("*").alias("row"), row_key(F.col("doc_id"), sha).alias("key")).join(kept, "key", "left")
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return marked.where("kept IS NULL OR kept").withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import read_text_table
 
 BLOCK_BYTES = 64 << 10
-#: Most parts that a source's rows are ordered in; a small source has one for each block.
-CELLS = 1024
+#: Bytes of a source that are put in order together.
+CELL_BYTES = 16 << 20
 
 
 def schedule(blocks: list[int], weights: list[float]) -> np.ndarray:
@@ -56,57 +56,64 @@ def schedule(blocks: list[int], weights: list[float]) -> np.ndarray:
     return slots
 
 
-def interleave(docs: DataFrame, weights: dict | None = None, temperature: float = 0.5,
-               block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with (_stream, _block, _slot, _offset): sorted by _slot and _offset the sources are mixed.
-
-    ``weights`` gives each source's target share of bytes; a source without one
-    gets its bytes to the power ``temperature``, scaled alike.  Every row stays,
-    null texts count one byte, and null sources are a source of their own.  Rows
-    of a source are taken in an order by id hash; repeated rows follow each other;
-    an empty table gives no rows.
-    """
+def _placed(docs: DataFrame, weights: dict | None, temperature: float, block_bytes: int) -> DataFrame:
+    """(row, stream, block, slot, offset) for every row of ``docs``, whose columns are the fields of ``row``."""
     source = F.coalesce(F.col("source").cast("string"), F.lit("\0null"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    rows = docs.withColumns({"_source": source, "_size": size})
-    totals = rows.groupBy("_source").agg(F.sum("_size").alias("n")).toArrow().sort_by("_source")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), source.alias("source"), size.alias("size"))
+    totals = rows.groupBy("source").agg(F.sum("size").alias("n")).toArrow().sort_by("source")
     sizes = totals["n"].to_numpy()
     target = sizes ** float(temperature)
     target /= target.sum() or 1.0
     if weights:
-        target = np.array([weights.get(name, w) for name, w in zip(totals["_source"].to_pylist(), target)], float)
+        target = np.array([weights.get(name, w) for name, w in zip(totals["source"].to_pylist(), target)], float)
     blocks = -(-sizes // block_bytes)
     first = np.concatenate([[0], np.cumsum(blocks)])
     shared = docs.sparkSession.sparkContext.broadcast((first, schedule(blocks.tolist(), target.tolist())))
     streams = docs.sparkSession.createDataFrame(pa.table({
-        "_source": totals["_source"], "_stream": np.arange(len(sizes)), "_cells": np.minimum(blocks, CELLS)}))
-    rows = (rows.join(F.broadcast(streams), "_source")
-            .withColumn("_cell", F.pmod(F.xxhash64("doc_id"), F.col("_cells"))))
+        "source": totals["source"], "stream": np.arange(len(sizes)), "cells": -(-sizes // CELL_BYTES)}))
+    rows = rows.join(F.broadcast(streams), "source").withColumn("cell", F.pmod(F.xxhash64("id"), F.col("cells")))
 
-    cells = rows.groupBy("_stream", "_cell").agg(F.sum("_size").alias("_bytes"))
-    running = Window.partitionBy("_stream").orderBy("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = cells.withColumn("_before", F.sum("_bytes").over(running) - F.col("_bytes"))
+    cells = rows.groupBy("stream", "cell").agg(F.sum("size").alias("bytes"))
+    running = Window.partitionBy("stream").orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.withColumn("before", F.sum("bytes").over(running) - F.col("bytes"))
     # First cells start at 0 and are left out, so sources of one cell add no row.
-    later = cells.where("_before > 0").select("_stream", "_cell", "_before")
+    later = cells.where("before > 0").select("stream", "cell", "before")
 
     @F.pandas_udf("long")
     def slot(stream: pd.Series, block: pd.Series) -> pd.Series:
         first, slots = shared.value
         return pd.Series(slots[first[stream] + block])
 
-    in_cell = Window.partitionBy("_stream", "_cell").orderBy(F.xxhash64("doc_id"), "doc_id", "_size")
-    start = (F.sum("_size").over(in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
-             + F.coalesce("_before", F.lit(0)))
-    placed = (rows.join(F.broadcast(later), ["_stream", "_cell"], "left")
-              .withColumn("_start", start).withColumn("_block", F.floor(F.col("_start") / block_bytes)))
-    return placed.select(*docs.columns, "_stream", "_block", slot("_stream", "_block").alias("_slot"),
-                         (F.col("_start") % block_bytes).alias("_offset"))
+    in_cell = Window.partitionBy("stream", "cell").orderBy(F.xxhash64("id"), "id", "size")
+    start = (F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+             + F.coalesce("before", F.lit(0)))
+    placed = (rows.join(later, ["stream", "cell"], "left")
+              .withColumn("start", start).withColumn("block", F.floor(F.col("start") / block_bytes)))
+    return placed.select("row", "stream", "block", slot("stream", "block").alias("slot"), (F.col("start") % block_bytes).alias("offset"))
+
+
+def interleave(docs: DataFrame, weights: dict | None = None, temperature: float = 0.5,
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with (_stream, _block, _slot, _offset): sorted by _slot and _offset the sources are mixed.
+
+    ``weights`` gives each source's target share of bytes; a source without one
+    gets its bytes to the power ``temperature``, scaled alike.  Every row stays,
+    null texts count one byte, and null sources are a source of their own.  Rows
+    of a source are taken in an order by id hash; repeated rows follow each other;
+    an empty table gives no rows.  Columns of ``docs`` with one of the four names
+    give way to the new ones; all others stay as they are.
+    """
+    new = ["stream", "block", "slot", "offset"]
+    return _placed(docs, weights, temperature, block_bytes).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c[1:] not in new or c[0] != "_"],
+        *[F.col(c).alias("_" + c) for c in new])
 
 
 def mixed_rows(docs: DataFrame, weights: dict | None = None) -> DataFrame:
-    """``docs`` in mixed order: written files follow each other in the order of the slots."""
-    mixed = interleave(docs, weights)
-    return mixed.repartitionByRange("_slot", "_offset").sortWithinPartitions("_slot", "_offset").select(*docs.columns)
+    """``docs``, with all its columns as they are, in mixed order: written files follow each other in the order of the slots."""
+    mixed = _placed(docs, weights, 0.5, BLOCK_BYTES)
+    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset").select("row.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
