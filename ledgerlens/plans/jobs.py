@@ -21,6 +21,8 @@ from ledgerlens.plans import applicant as app
 from ledgerlens.plans import history as hist
 from ledgerlens.session import fresh_path
 from ledgerlens.sources import ingest
+from ledgerlens.sources.extracts import import_extracts
+from ledgerlens.sources.schemas import ALL_TABLES
 from ledgerlens.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -300,3 +302,8 @@ def ingest_applicants(spark: SparkSession, root: str) -> DataFrame:
 def ingest_history_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store the six history tables with all rows; report repeats, missing and orphan parent keys."""
     return ingest.ingest_history_to(spark, root, fresh_path(spark, "tables", "history"))
+
+
+def import_csv_extracts(spark: SparkSession, extracts: str) -> DataFrame:
+    """Import the nine CSV extracts of the folder ``extracts`` as typed tables; report columns and rejected lines."""
+    return import_extracts(spark, extracts, fresh_path(spark, "tables", "imported"), ALL_TABLES)
