@@ -17,6 +17,10 @@ from ledgerlens.functions.columns import col
 from ledgerlens.operators.ranking import hash_unit, uniform_rank
 
 
+#: Bins of the histogram that finds a sample's largest hash; a power of two, so that their edges are exact.
+HASH_BINS = 1 << 14
+
+
 def assign_folds(df: DataFrame, key: str, k: int = 4, seed: int = 42) -> DataFrame:
     """Add ``fold`` in 0..k-1; the first n mod k folds get one row more."""
     staged = df.withColumn("_u", hash_unit(seed, key))
@@ -54,9 +58,18 @@ def sample_count(n: int, fraction: float) -> int:
 
 
 def sample_fraction(df: DataFrame, key: str, fraction: float = 0.005, seed: int = 500) -> DataFrame:
-    """Exactly round(fraction * n) rows without replacement, repeatable for a seed."""
-    n = df.count()
-    m = sample_count(n, fraction)
+    """Exactly round(fraction * n) rows without replacement, repeatable for a seed.
+
+    The rows with the smallest hashes are taken.  A histogram of the hashes tells
+    below which one enough rows lie, so only these are shuffled and ranked.
+    """
     staged = df.withColumn("_u", hash_unit(seed, key))
-    ranked = uniform_rank(staged, "_u", [key], out="_rank")
+    counts = sorted(map(tuple, staged.groupBy(F.floor(F.col("_u") * HASH_BINS)).count().collect()))
+    m = sample_count(sum(rows for _, rows in counts), fraction)
+    found = edge = 0
+    for place, rows in counts:
+        if found < m:
+            found, edge = found + rows, place + 1
+    near = staged.where(F.col("_u") < edge / HASH_BINS)
+    ranked = uniform_rank(near, "_u", [key], out="_rank")
     return ranked.where(F.col("_rank") < m).drop("_u", "_rank")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import col, positive_gap, ratio
@@ -24,6 +24,10 @@ from ledgerlens.operators.aggregate import aggregate_spec, group_count, share_co
 from ledgerlens.operators.encode import indicator_names, text_columns, vocabulary
 
 KEY = "SK_ID_CURR"
+
+# What tells one instalment from another, and the amount below which nothing is open any more.
+INSTALMENT = ["SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
+SETTLED = 0.0005
 DAY_SENTINEL = 365243
 
 # Statistics per column, in output order (bureau, per applicant).
@@ -106,6 +110,28 @@ def installment_rows(payments: DataFrame) -> DataFrame:
     )
 
 
+def settled_instalments(payments: DataFrame) -> DataFrame:
+    """One row per instalment: its payments, what is still open, when it was settled and how late.
+
+    Rows alike in all columns are re-sent copies and count once.  A row without a
+    day or an amount is no payment.  An instalment is settled on the first day at
+    which less than SETTLED of it is open.  All steps group by the instalment, so
+    the rows are shuffled once.
+    """
+    paid = col("DAYS_ENTRY_PAYMENT").isNotNull() & col("AMT_PAYMENT").isNotNull()
+    rows = payments.repartition(*[col(k) for k in INSTALMENT]).distinct().select(
+        *[col(k) for k in INSTALMENT], F.when(paid, col("DAYS_ENTRY_PAYMENT")).alias("day"), F.when(paid, col("AMT_PAYMENT")).alias("amount"))
+    until_day = Window.partitionBy(*[col(k) for k in INSTALMENT]).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("settled", F.col("amount").isNotNull() & (col("AMT_INSTALMENT") - F.sum("amount").over(until_day) < SETTLED))
+    totals = rows.groupBy(*[col(k) for k in INSTALMENT]).agg(
+        F.count("amount").alias("payments"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("paid"),
+        F.min(F.when(F.col("settled"), F.col("day"))).alias("settled_day"))
+    still_open = col("AMT_INSTALMENT") - F.col("paid")
+    return totals.select(
+        *[col(k) for k in INSTALMENT], "payments", "paid", F.when(still_open < SETTLED, 0.0).otherwise(still_open).alias("open_amount"),
+        "settled_day", F.when(F.col("settled_day").isNotNull(), F.greatest(F.col("settled_day") - col("DAYS_INSTALMENT"), F.lit(0.0))).alias("days_late"))
+
+
 def installment_features(payments: DataFrame, null_category: bool = True,
                          vocab: Mapping[str, Sequence[str]] | None = None,
                          streaming: bool = False) -> DataFrame:

@@ -49,6 +49,11 @@ def installment_row_features(spark: SparkSession, root: str) -> DataFrame:
     return hist.installment_rows(read_table(spark, root, "installments_payments"))
 
 
+def settle_instalments(spark: SparkSession, root: str) -> DataFrame:
+    """Per instalment: its part payments added up, what is still open, and how late it was settled."""
+    return hist.settled_instalments(read_table(spark, root, "installments_payments"))
+
+
 def applicant_instalment_profile(spark: SparkSession, root: str) -> DataFrame:
     """Every applicant with its payment features; nulls where it has no payment."""
     applicants = stacked_applicants(spark, root).select(KEY, "TARGET")
