@@ -20,6 +20,7 @@ from pyspark.sql.types import NumericType
 
 from ledgerlens.functions.columns import clamp, col, differs_from, gt_flag, ratio, row_mean, row_null_count, row_std
 from ledgerlens.operators.encode import global_prior, smoothed_rate, target_code_table
+from ledgerlens.session import checkpoint_root
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -210,13 +211,25 @@ def group_stat_table(df: DataFrame, keys: Sequence[str], exprs: Sequence[Column]
     return df.where(present).groupBy(*[col(k) for k in keys]).agg(*exprs)
 
 
-def grid_exprs(keys: Sequence[str]) -> list[Column]:
-    funcs = {"mean": F.avg, "max": F.max, "min": F.min}
-    out = []
-    for func in GRID_FUNCS:
-        for measure in GRID_MEASURES:
-            out.append(funcs[func](col(measure)).alias(measure + "_".join(keys) + func))
-    return out
+def peer_grid(source: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """For each key set of the grid its peer groups with mean, max and min of every measure.
+
+    One aggregation reads ``source`` for all key sets; its small result is kept, so
+    that the joins that follow don't repeat it.  Rows with any missing key form no group.
+    """
+    checkpoint_root(source.sparkSession)
+    funcs, every = {"mean": F.avg, "max": F.max, "min": F.min}, list(dict.fromkeys(k for keys in GRID_KEY_SETS for k in keys))
+    stats = source.groupingSets([[col(k) for k in keys] for keys in GRID_KEY_SETS], *[col(k) for k in every]).agg(
+        F.grouping_id().alias("_set"),
+        *[funcs[func](col(measure)).alias(f"{measure} {func}") for func in GRID_FUNCS for measure in GRID_MEASURES]).checkpoint()
+    grid = {}
+    for keys in GRID_KEY_SETS:
+        # Each grouping column has a bit, the first one the highest; it is set when the column is not in the set.
+        own = sum(2 ** i for i, k in enumerate(reversed(every)) if k not in keys)
+        groups = stats.where(F.col("_set") == own).dropna(subset=keys)
+        grid[tuple(keys)] = groups.select(*[col(k) for k in keys], *[
+            F.col(f"{measure} {func}").alias(measure + "_".join(keys) + func) for func in GRID_FUNCS for measure in GRID_MEASURES])
+    return grid
 
 
 def grid_names() -> list[str]:
@@ -236,8 +249,7 @@ def add_peer_features(df: DataFrame, grid: bool = True, source: DataFrame | None
     name, keys, measure = PEER_MEAN
     out = peer_join(df, group_stat_table(source, keys, [F.avg(col(measure)).alias(name)]), keys, card)
     if grid:
-        for keys in GRID_KEY_SETS:
-            stats = group_stat_table(source, keys, grid_exprs(keys))
+        for keys, stats in peer_grid(source).items():
             out = peer_join(out, stats, keys, card)
         ordered = [c for c in df.columns] + [name] + grid_names()
         out = out.select(*[col(c) for c in ordered])
