@@ -18,15 +18,13 @@ from ledgerlens.llm.tables import ascii_lower, keyed_text, read_text_table, stor
 #: What parts words: every ASCII character but digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 #: Bits of the bitmap for each n-gram, and in all (2 MB).
-BITS_PER_GRAM = 1024
+BITS_PER_GRAM = 256
 MOST_BITS = 1 << 24
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, A-Z lower-cased."""
-    plain = F.octet_length(text) == F.char_length(text)         # ASCII only, where the faster function does the same
-    lowered = F.when(plain, F.lower(text)).otherwise(ascii_lower(text))
-    return F.filter(F.split(lowered, GAP + "+"), lambda w: w != "")
+    return F.filter(F.split(ascii_lower(text), GAP + "+"), lambda w: w != "")
 
 
 def _run_text(words: Column, start: Column, length: Column) -> Column:
