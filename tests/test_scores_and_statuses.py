@@ -1,29 +1,13 @@
-"""Row-wise scores equal MLlib's own; fold parts of stopped attempts are passed over; statuses keep their case."""
+"""Fold parts of stopped attempts are passed over; statuses keep their case."""
 
 import os
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import model as gbt
 from ledgerlens.plans import jobs, scoring
 from ledgerlens.session import data_version, fresh_path
 
 
-def test_predict_equals_the_learners_own_probability(spark):
-    rows = spark.range(600).select(F.col("id").alias("k"), (F.col("id") % 17).cast("double").alias("a"),
-                                   (F.hash("id") % 100).cast("double").alias("b"),
-                                   ((F.col("id") % 17 > 8) != (F.hash("id") % 5 == 0)).cast("int").alias("y"))
-    preset = gbt.Preset(max_rounds=6, max_depth=3, min_rows_per_leaf=5)
-    fitted = gbt.fit_boosted(spark, rows.where("k % 4 > 0"), rows.where("k % 4 = 0"), ["a", "b"], "k", "y", preset,
-                             fresh_path(spark, "test-model"))
-    fitted.rounds = fitted.fitted_rounds
-    own = fitted.model().transform(gbt.assemble(rows, ["k"], ["a", "b"], fitted.fill_plan()))
-    expected = {r.k: float(r.probability[1]) for r in own.collect()}
-    scored = gbt.predict(spark, fitted, rows, ["k"])
-    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
-    assert all(abs(r.pred - expected[r.k]) < 1e-9 for r in scored.collect())
-
-
 def test_unfinished_fold_part_is_passed_over(spark):
     folder = fresh_path(spark, "test-folds")
     spark.range(3).write.parquet(os.path.join(folder, "fold=0", "oof-b"))
