@@ -2,7 +2,7 @@
 
 The library cleans an applicant table, derives ratio, category and peer-group
 features, rolls one-to-many credit histories up to one row per applicant, and
-trains, cross-validates and evaluates boosted-tree models with MLlib.  Every
+trains, cross-validates and evaluates boosted-tree models.  Every
 step is a Spark DataFrame transformation; only bounded summaries (per-column
 statistics, category vocabularies, fitted models) ever reach the driver.
 
