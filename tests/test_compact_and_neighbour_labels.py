@@ -30,6 +30,15 @@ def test_neighbour_label_share_counts_each_other_applicant_once(spark):
         1: (2, 0.5), 2: (0, None), 3: (1, 0.0), 4: (0, None), 5: (0, None)}
 
 
+def test_neighbour_label_share_never_sends_a_whole_table_to_every_executor(spark):
+    applications = spark.range(50).selectExpr("id AS SK_ID_PREV", "id % 20 AS SK_ID_CURR")
+    labels = spark.range(20).selectExpr("id AS SK_ID_CURR", "int(id % 2) AS TARGET")
+    pairs = spark.range(50).selectExpr("id AS SK_ID_PREV", "(id + 1) % 50 AS neighbour_id")
+    found = exploration.neighbour_label_share(pairs, applications, labels)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 50
+
+
 def test_one_indicator_is_set_per_text_column(spark, odd_dir):
     out = exploration.previous_one_hot(spark, odd_dir)
     names = [c for c in out.columns if c.startswith("NAME_CONTRACT_STATUS_")]
