@@ -7,8 +7,10 @@ line's text (``rejected_line``) beside the values that could be read from it.
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,30 @@ from ledgerlens.sources.schemas import schema_of
 from ledgerlens.sources.tables import read_csv, table_path
 
 REJECTED = "rejected_line"
+#: Extracts imported at the same time, so that the last tasks of one don't leave the other cores idle.
+SIDE_BY_SIDE = 4
+#: The file that a line was read from.
+FILE = "_metadata.file_path"
+
+
+def rejected_lines(lines: DataFrame, files: Sequence[str]) -> DataFrame:
+    """The malformed ones of ``lines``, which are in ``files``; Spark opens no others."""
+    return lines.where(F.col(FILE).isin(*files) & F.col(REJECTED).isNotNull())
 
 
 def import_extract(spark: SparkSession, extracts: str, target: str, name: str) -> int:
     """Store one extract below ``target`` and return how many lines were rejected.
 
-    The lines are counted while the good ones are written, so an extract without
-    malformed lines is parsed once.
+    The malformed lines are counted while the good ones are written; only files
+    that hold some are parsed again, to set those lines aside.
     """
     lines = read_csv(spark, table_path(extracts, name, "csv"), schema_of(name), malformed=REJECTED)
-    seen = Observation(f"rejected lines of {name}")
-    counted = lines.observe(seen, F.count_if(F.col(REJECTED).isNotNull()).alias("rejected"))
-    counted.where(F.col(REJECTED).isNull()).drop(REJECTED).write.parquet(table_path(target, name))
+    seen, bad = Observation(f"rejected lines of {name}"), F.col(REJECTED).isNotNull()
+    counted = lines.observe(seen, F.count_if(bad).alias("rejected"), F.to_json(F.collect_set(F.when(bad, F.col(FILE)))).alias("files"))
+    counted.where(~bad).drop(REJECTED).write.parquet(table_path(target, name))
     rejected = seen.get["rejected"]
     if rejected:
-        lines.where(F.col(REJECTED).isNotNull()).write.parquet(table_path(posixpath.join(target, "rejected"), name))
+        rejected_lines(lines, json.loads(seen.get["files"])).write.parquet(table_path(posixpath.join(target, "rejected"), name))
     return rejected
 
 
@@ -42,7 +53,8 @@ def import_extracts(spark: SparkSession, extracts: str, target: str, names: Sequ
     One row per table and column: data_type, row_count, null_count, distinct_count
     and the table's rejected_lines.
     """
-    rejected = [(name, import_extract(spark, extracts, target, name)) for name in names]
+    with ThreadPoolExecutor(max_workers=SIDE_BY_SIDE) as pool:
+        rejected = list(zip(names, pool.map(lambda name: import_extract(spark, extracts, target, name), names)))
     tables = {name: spark.read.schema(schema_of(name)).parquet(table_path(target, name)) for name in names}
     return (null_profile(tables).join(distinct_profile(spark, tables), ["table_name", "column_name"])
             .join(spark.createDataFrame(rejected, "table_name string, rejected_lines long"), "table_name")

@@ -48,3 +48,22 @@ def test_clean_and_empty_extracts(spark):
         report = extracts.import_extracts(spark, write_extract(lines), target, ["sample_submission"]).collect()
         assert {(r.row_count, r.rejected_lines) for r in report} == {(rows, 0)}
         assert not os.path.exists(os.path.join(target, "rejected"))
+
+
+def test_only_files_with_malformed_lines_are_parsed_again(spark, monkeypatch):
+    folder, target = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    path = os.path.join(folder, "sample_submission.csv")
+    os.mkdir(path)
+    # The malformed line is made up: a text for an id.
+    for name, lines in (("good part", "a,0.5,1\n" * 3000), ("odd part", "a,0.5,2\n,,bad\n")):
+        with open(os.path.join(path, f"{name}.csv"), "w", encoding="utf-8") as file:
+            file.write(HEADER + lines)
+    asked, find = [], extracts.rejected_lines
+    monkeypatch.setattr(extracts, "rejected_lines", lambda *given: asked.append(find(*given)) or asked[-1])
+    assert extracts.import_extract(spark, folder, target, "sample_submission") == 1
+    assert spark.read.parquet(os.path.join(target, "sample_submission.parquet")).count() == 3001
+    rejected = spark.read.parquet(os.path.join(target, "rejected", "sample_submission.parquet"))
+    assert [r.rejected_line for r in rejected.collect()] == [",,bad"]
+    assert len(asked[0].collect()) == 1
+    scan = asked[0]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
